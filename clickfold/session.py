@@ -21,11 +21,16 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "clickfold",
-                  extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the library's defaults."""
+                  driver_memory: str = "8g", extra: dict | None = None) -> SparkSession:
+    """Create or reuse a session with the library's defaults.
+
+    ``driver_memory`` matters in local mode only, where the driver JVM also
+    runs every task.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
