@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import joins, profile, records
+from ..operators import fold, joins, profile, records
 from ..sources import tables
 
 EVENT_COLUMNS = ["event_id", "event_date", "user_id", "listing_id", "device"]
@@ -95,3 +95,10 @@ def profile_as_of(spark: SparkSession, root: str, cut: int | None = None) -> Dat
     events = records.click_events(tables.clicks(spark, root).select(*EVENT_COLUMNS).where(F.col("event_id") <= cut))
     events = joins.enrich_with_listings(events, tables.listings(spark, root))
     return profile.fold_profiles(events)
+
+
+def ordered_fold(spark: SparkSession, root: str) -> DataFrame:
+    """The profile's scalar figures computed by a per-event fold in arrival order, per key."""
+    events = click_events(spark, root).select("key", "seq", "ms", "device")
+    return fold.ordered_fold(events, "key", "seq", fold.scalar_profile_initial, fold.scalar_profile_step,
+                             fold.scalar_profile_finish, fold.SCALAR_PROFILE)

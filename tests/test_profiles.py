@@ -28,3 +28,10 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
     root = os.path.join(data_dir, scale)
     assert_same(spark_rows(job(spark, root)), sql_rows(root, sql))
+
+
+def test_ordered_fold_equals_the_aggregate(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    folded = spark_rows(profiles.ordered_fold(spark, root))
+    agg = profiles.profile_aggregate(spark, root).select("user_id", "actions_count", "last_action", "favourite_device")
+    assert_same(folded, spark_rows(agg))
