@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,24 @@ from clickfold.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
-#: A word with the marks before it. Pieces never hold a mark after another character, and line ends are in no piece.
-WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-#: Words remembered in a Python worker; they take about 150 MB.
-REMEMBERED = 500_000
+#: A word with what stands before it. Pieces never hold a mark after another character, and line ends are in no piece.
+WORDS = re.compile(f"(?:{MARK}+|\n)[^{MARK}\n]*")
+#: Words remembered in a Python worker; they take about 170 MB.
+REMEMBERED = 800_000
+
+
+def split_words(text: str) -> list[str]:
+    """The parts of a text that can be encoded alone.
+
+    Each begins with a line end or with its marks. A single mark, which most
+    words have, is left out.
+    """
+    if not text:
+        return []
+    if "  " in text or text[0] == " " or MARK in text:
+        found = WORDS.findall(MARK + text.replace(" ", MARK))
+        return [word[1:] if word[0] == MARK and word[1:2] != MARK else word for word in found]
+    return text.replace("\n", " \n").split(" ")
 
 
 class Pieces:
@@ -41,10 +56,17 @@ class Pieces:
         normal = [i for i in range(len(self.texts)) if not (model_pieces.is_byte(i) or model_pieces.is_control(i) or model_pieces.is_unknown(i))]
         self.ids = {self.texts[i]: i for i in normal}
         self.rank = {self.texts[i]: -model_pieces.get_score(i) for i in normal}
-        self.longest = max(map(len, self.ids))
+        code = lambda i: i.to_bytes(4, sys.byteorder)
+        self.codes = {piece: code(i) for piece, i in self.ids.items()}
+        self.byte_codes = {value: code(i) for value, i in self.bytes.items()}
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
-        self.whole: dict[str, bool] = {}
+        self.known: dict[str, bytes] = {}  # ids of words, as 32-bit integers
+        self.whole = {piece for piece in self.ids if len(piece) > 1 and self.merge(piece) == [piece]}
+        sizes: dict[str, set[int]] = {}
+        for piece in self.whole:
+            sizes.setdefault(piece[-2:], {1}).add(len(piece))
+        #: Lengths, longest first, of the pieces that end with two given characters.
+        self.sizes = {end: sorted(own, reverse=True) for end, own in sizes.items()}
         values, own = {i: bytes([b]) for b, i in self.bytes.items()}, set(normal)
         self.decoded = [values[i] if i in values else text.replace(MARK, " ").encode() if i in own else b"" for i, text in enumerate(self.texts)]
 
@@ -60,18 +82,9 @@ class Pieces:
 
     def neighbours(self, left: str, right: str) -> bool:
         """Whether merging leaves the text of two pieces as exactly these two."""
-        found = self.pairs.get((left, right))
-        if found is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            found = self.pairs[left, right] = self.merge(left + right) == [left, right]
-        return found
-
-    def is_whole(self, piece: str) -> bool:
-        """Whether merging a piece's characters gives the piece back; single characters are always whole."""
-        found = self.whole.get(piece)
-        if found is None:
-            found = self.whole[piece] = len(piece) == 1 or self.merge(piece) == [piece]
+        if len(self.pairs) >= REMEMBERED:
+            self.pairs.clear()
+        found = self.pairs[left, right] = self.merge(left + right) == [left, right]
         return found
 
     def solve(self, words: list[str]) -> None:
@@ -80,38 +93,37 @@ class Pieces:
         ``last[n]`` is the last piece of the current word's first n characters.
         Entries up to the prefix shared with the previous word stay valid.
         """
-        ids, longest = self.ids, self.longest
-        last, before = [""], ""
-        for word in sorted(words):
-            shared = len(os.path.commonprefix((before, word)))
-            del last[shared + 1:]
+        codes, whole, sizes, pairs, known, single = self.codes, self.whole, self.sizes, self.pairs, self.known, (1,)
+        last, found, before = [""], [b""], ""  # by prefix length: its last piece, and the ids of all its pieces
+        for word in sorted([word if word[:1] == "\n" or word[:1] == MARK else MARK + word for word in words]):
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1:], found[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if (piece in ids and self.is_whole(piece) or end - start == 1) and (start == 0 or self.neighbours(last[start], piece)):
-                        last.append(piece)
-                        break
-            before, pieces, end = word, [], len(word)
-            while end:
-                pieces.append(last[end])
-                end -= len(last[end])
-            self.known[word] = [i for piece in reversed(pieces) for i in ([ids[piece]] if piece in ids else [self.bytes[b] for b in piece.encode()])]
+                for size in sizes.get(word[end - 2:end], single) if end > 1 else single:
+                    piece = word[end - size:end]
+                    if size == 1 or size <= end and piece in whole:
+                        pair = (last[end - size], piece)
+                        if size == end or (pairs[pair] if pair in pairs else self.neighbours(*pair)):
+                            last.append(piece)
+                            found.append(found[end - size] + (codes[piece] if piece in codes else b"".join([self.byte_codes[b] for b in piece.encode()])))
+                            break
+            before = word
+            known[word[1:] if word[0] == MARK and word[1:2] != MARK else word] = found[-1]
 
     def encode(self, rows: list[str]) -> list[np.ndarray]:
         """Ids of each text, as SentencePiece gives them: spaces become marks, and one mark is put in front."""
-        split = [WORDS.findall(MARK + text.replace(" ", MARK)) if text else [] for text in rows]
-        new = set().union(*split)
+        split = [split_words(text) for text in rows]
+        words = set().union(*split)
+        new = [word for word in words if word not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-        self.solve([word for word in new if word not in self.known])
-        known = self.known
-        out = []
-        for words in split:
-            ids: list[int] = []
-            for word in words:
-                ids += known[word]
-            out.append(np.array(ids, np.int32))
-        return out
+            new = list(words)
+        self.solve(new)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; bytes that aren't UTF-8 become replacement characters."""
