@@ -17,9 +17,6 @@ from clickfold.sources.tables import read_table
 
 #: Words of the shortest line that counts. One word of five keeps four fifths of a line.
 MIN_WORDS = 5
-#: Lines up to this length are looked up by two words at either end, longer ones (and these) by four.
-SHORT_WORDS = 8
-
 SPACE = " "
 
 
@@ -43,58 +40,53 @@ def document_lines(docs: DataFrame) -> DataFrame:
 def end_keys() -> Column:
     """Hashes of a line's first and last words, as an array.
 
-    One edit leaves one end whole. Two lines that differ by one word in length
-    still share a size: eight words give both kinds of key.
+    An end is a quarter to half of the line, in powers of two, so one edit
+    leaves one end whole. A line may be one word longer than its partner: with
+    a power of two as its length it also gives the ends of the size below.
     """
-    ends = lambda count: F.array(*(line_hash(F.lit(f"{side}{count}"), F.substring_index("line", SPACE, side * count)) for side in (1, -1)))
-    short, long = F.col("words") <= SHORT_WORDS, F.col("words") >= SHORT_WORDS
-    return F.when(short & long, F.concat(ends(2), ends(4))).when(short, ends(2)).otherwise(ends(4))
-
-
-def around_word(line: str, at: str, words: str) -> str:
-    """SQL for the two parts of ``line`` around word number ``at`` (from 0)."""
-    return f"substring_index({line}, ' ', {at}), substring_index({line}, ' ', {at} + 1 - {words})"
+    size = "shiftleft(1, length(bin(words)) - 2)"
+    ends = "xxhash64({0}, 1, substring_index(line, ' ', {0})), xxhash64({0}, -1, substring_index(line, ' ', -{0}))"
+    return F.expr(f"""if(words = 2 * {size}, array({ends.format(size)}, {ends.format(f"shiftright({size}, 1)")}), array({ends.format(size)}))""")
 
 
-def without_word(line: str, at: str, words: str) -> str:
-    """SQL for ``line`` with word number ``at`` deleted."""
-    return f"trim(both ' ' from concat_ws(' ', {around_word(line, at, words)}))"
+def one_word_apart() -> Column:
+    """Whether the word arrays a and b differ by one word added, removed or replaced."""
+    same = lambda a, b: F.coalesce(F.nullif(F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.lit(False)), F.lit(0)) - 1, F.size(a))
+    return same(F.col("a"), F.col("b")) + same(F.reverse("a"), F.reverse("b")) >= F.greatest(F.size("a"), F.size("b")) - 1
 
 
 def deletion_variants(lines: DataFrame) -> DataFrame:
-    """(variant, role, place, at): the keys under which near lines meet.
+    """(order, own, replaced, deleted) with a hash for each word that a line could lose.
 
-    Role 0 keys hold the text around a deleted word and its position, shared by
-    lines that differ in that word alone. A longer line with a word deleted
-    (role 1) meets the shorter line itself (role 2).
+    A line's hash is the exclusive or of its words' hashes with their places,
+    so each variant follows from running totals. ``replaced`` keeps the place
+    of the lost word and meets lines that differ in that word alone;
+    ``deleted`` closes the gap and meets the ``own`` hash of the shorter line.
     """
-    variant = "transform(sequence(0, words - 1), at -> named_struct('variant', xxhash64({}), 'role', {}, 'at', at))"
-    replaced = variant.format(f"'replaced', at, words, {around_word('line', 'at', 'words')}", 0)
-    deleted = variant.format(f"'deleted', {without_word('line', 'at', 'words')}", 1)
-    own = "array(named_struct('variant', xxhash64('deleted', line), 'role', 2, 'at', -1))"
-    return lines.select("place", F.explode(F.expr(f"concat({replaced}, {deleted}, {own})")).alias("v")).select("v.*", "place")
+    running = "aggregate(transform(split(line, ' '), (w, i) -> xxhash64(w, i - {})), array(0L), (t, h) -> concat(t, array(element_at(t, -1) ^ h)))"
+    totals = lines.select("order", "words", F.expr(running.format(0)).alias("placed"), F.expr(running.format(1)).alias("moved"))
+    return totals.select("order", F.expr("placed[words]").alias("own"), F.explode(F.expr("""transform(sequence(0, words - 1), i -> named_struct(
+        'replaced', xxhash64(i, words, placed[words] ^ placed[i] ^ placed[i + 1]), 'deleted', placed[i] ^ moved[words] ^ moved[i + 1]))""")).alias("v")).select("order", "own", "v.*")
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
     """(k1, k2) of distinct lines for which an earlier line lies one word away.
 
-    ``lines`` are distinct lines with their first place. For each key only the
-    earliest line of each role is kept, so no group is expanded into pairs.
+    ``order`` numbers the lines by their first places. Lines that share a key
+    are each compared with the earliest of them, so no group is expanded into pairs.
     """
-    groups = deletion_variants(lines).groupBy("variant").agg(
-        F.count_if(F.col("role") == 0).alias("replaced"),
-        *(F.min(F.when(F.col("role") == role, F.struct("place", "at"))).alias(f"first{role}") for role in (0, 1, 2)))
-    groups = stored(groups.where("replaced > 1 or (first1 is not null and first2 is not null)"), "near-line-groups")
-    partner = F.when(F.col("role") == 0, F.col("first0")).when(F.col("role") == 1, F.col("first2")).otherwise(F.col("first1"))
-    met = deletion_variants(lines).join(groups, "variant").withColumn("partner", partner).where("partner.place < place")
-    earlier = met.select(F.col("place").alias("own_place"), "role", "at", F.col("partner.place").alias("other_place"), F.col("partner.at").alias("other_at"))
-    earlier = stored(earlier.groupBy("own_place", "role").agg(F.min(F.struct("other_place", "at", "other_at")).alias("m"))
-                     .select("own_place", "role", "m.*"), "near-line-partners")
-    own = lines.select(F.col("place").alias("own_place"), F.col("line").alias("a"), F.col("words").alias("a_words"), "k1", "k2")
-    other = lines.select(F.col("place").alias("other_place"), F.col("line").alias("b"), F.col("words").alias("b_words"))
-    same = F.expr(f"""case role when 0 then struct({around_word('a', 'at', 'a_words')}) = struct({around_word('b', 'at', 'b_words')})
-                      when 1 then {without_word('a', 'at', 'a_words')} = b else {without_word('b', 'other_at', 'b_words')} = a end""")
-    return earlier.join(own, "own_place").join(other, "other_place").where(same).select("k1", "k2").distinct()
+    variants = deletion_variants(lines)
+    shared = variants.groupBy("replaced").agg(F.min("order").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = stored(shared, "near-line-groups")
+    replaced = may_hold(variants.select("order", "replaced"), "replaced", hash_bitmap(shared, "replaced"), "maybe").where("maybe")
+    replaced = replaced.join(shared, "replaced").where("other < order").select("order", "other")
+    own = stored(variants.groupBy("own").agg(F.min("order").alias("shorter")), "near-line-hashes")
+    longer = may_hold(variants.select("order", "deleted"), "deleted", hash_bitmap(own, "own"), "maybe").where("maybe")
+    deleted = longer.join(own, longer["deleted"] == own["own"]).select(F.greatest("order", "shorter").alias("order"), F.least("order", "shorter").alias("other"))
+    met = stored(replaced.unionAll(deleted).groupBy("order").agg(F.min("other").alias("other")), "near-line-partners")
+    words = F.split("line", SPACE)
+    return met.join(lines.select("order", words.alias("a"), "k1", "k2"), "order").join(
+        lines.select(F.col("order").alias("other"), words.alias("b")), "other").where(one_word_apart()).select("k1", "k2")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -106,7 +98,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     candidates = stored(ends.join(shared, "end", "left_semi").select("k1").distinct(), "near-line-candidates")
     seen = may_hold(lines.select("place", "line", "words", "k1", "k2"), "k1", hash_bitmap(candidates, "k1"), "maybe").where("maybe").drop("maybe")
     firsts = distinct.join(candidates, "k1", "left_semi").select(F.col("first").alias("place"))
-    texts = stored(seen.join(firsts, "place", "left_semi").dropDuplicates(["place"]), "near-line-texts")
+    # Sorted partitions number their rows in the order of all lines.
+    texts = stored(seen.join(firsts, "place", "left_semi").dropDuplicates(["place"]).orderBy("place").withColumn("order", F.monotonically_increasing_id()), "near-line-texts")
     near = near_lines(texts).withColumn("near", F.lit(True))
     repeated = stored(distinct.join(near, ["k1", "k2"], "left").where("near or copies > 1").select("k1", "k2", "first", F.coalesce("near", F.lit(False)).alias("near")),
                       "repeated-lines")
