@@ -28,7 +28,7 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: Groups of digits without a plus sign, with the words in front of them.
-CANDIDATE = r"(?<![0-9A-Za-z+.@(-])\(?[0-9][0-9() ./-]{5,38}+(?<=[0-9])(?![0-9A-Za-z@])"
+CANDIDATE = r"(?<![0-9A-Za-z+.@(-])\(?[0-9][0-9() ./-]{5,38}(?<=[0-9])(?![0-9A-Za-z@])"
 #: Words that name a phone number, in the languages of the corpus, and words that name other numbers.
 PHONE_WORDS = "phone|tel|call|mobile|fax|cell|contact|telefon|anruf|handy|téléphone|appel|teléfono|móvil|llama"
 OTHER_WORDS = "order|invoice|isbn|version|page|no|id|nr|date|total|price|bestellung|rechnung|facture|pedido|factura"

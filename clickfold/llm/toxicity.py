@@ -67,8 +67,9 @@ def choose_words(positive: list[np.ndarray], unlabelled: list[np.ndarray]) -> np
     p, in_p = np.unique(np.concatenate(positive), return_counts=True)
     u, in_u = np.unique(np.concatenate(unlabelled), return_counts=True)
     at = np.minimum(np.searchsorted(u, p), len(u) - 1)
-    share_p, share_u = in_p / len(positive), np.where(u[at] == p, in_u[at], 0) / len(unlabelled)
-    error = np.sqrt((share_p + share_u + 2 / len(positive)) / len(positive))
+    share_p = (in_p + 1) / (len(positive) + 2)
+    share_u = (np.where(u[at] == p, in_u[at], 0) + 1) / (len(unlabelled) + 2)
+    error = np.sqrt(share_p * (1 - share_p) / len(positive) + share_u * (1 - share_u) / len(unlabelled))
     gain = np.where(in_p >= 3, (share_p - share_u) / error, -np.inf)
     best = np.argsort(-gain, kind="stable")[:WORDS]
     return np.sort(p[best[gain[best] > MIN_GAIN]])
