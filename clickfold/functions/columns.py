@@ -51,4 +51,4 @@ def int32_or_null(c: str | Column) -> Column:
 def int32_from_text(c: str | Column) -> Column:
     """Text made only of an optional sign and digits, as a 32-bit integer; else null."""
     c = col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast(T.IntegerType()))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast(T.IntegerType()))

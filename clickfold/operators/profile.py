@@ -64,16 +64,6 @@ def item_stats(events: DataFrame, dims: tuple[str, ...] = ALL_DIMENSIONS) -> Dat
     )
 
 
-def merge_item_stats(stats: DataFrame) -> DataFrame:
-    """Combine item stats of disjoint click sets into one row per (key, dim, item)."""
-    return stats.groupBy("key", "dim", "item").agg(
-        F.sum("n").alias("n"),
-        F.min("first_seq").alias("first_seq"),
-        F.max("last_seq").alias("last_seq"),
-        F.max_by("last_ms", "last_seq").alias("last_ms"),
-    )
-
-
 def _in_dim(name: str) -> Column:
     return F.col("dim") == DIMENSIONS[name][0]
 
@@ -160,12 +150,6 @@ def fold_profiles(events: DataFrame) -> DataFrame:
     return profile_record(fold_parts(events, parts))
 
 
-def profiles_from_stats(stats: DataFrame) -> DataFrame:
-    """Whole profiles per key from already computed (and possibly merged) item stats."""
-    parts = list(PART_AGGS)
-    return profile_record(assemble(stats, parts))
-
-
 def activity(events: DataFrame) -> DataFrame:
     """Clicks per key and the time of the last-arrived click, in one aggregation."""
     return events.groupBy(F.col("key").alias("user_id")).agg(

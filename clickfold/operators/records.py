@@ -95,7 +95,3 @@ def click_json(clicks: DataFrame) -> Column:
         F.col("user_id"), F.col("listing_id"), F.col("device"),
     )
     return F.to_json(record, {"ignoreNullFields": "false"})
-
-
-def metadata_json(df: DataFrame, column: str) -> str:
-    return json.dumps(df.schema[column].metadata or {}, sort_keys=True)

@@ -1,9 +1,7 @@
-"""Approximate distinct counts per key with mergeable HyperLogLog sketches.
+"""Approximate distinct counts per key with mergeable sketches.
 
-A sketch per key has a fixed upper size (2^lg_k registers) however many
-clicks or distinct items the key has, and sketches of disjoint click sets
-merge with ``hll_union_agg``, so they can be stored and updated instead of
-the item lists. Small counts are kept exactly in the sketch's coupon modes.
+A sketch has a fixed upper size however many distinct items its key has, and
+is exact while it holds fewer items than it has room for.
 """
 
 from __future__ import annotations
@@ -11,25 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sketch size as log2 of the register count; relative standard error is about
-# 1.04 / sqrt(2^lg_k), 0.8% at 14.
+# Room of a sketch as log2 of its entries; beyond it the relative standard error is 1 / sqrt(2^14), 0.8%.
 DEFAULT_LG_K = 14
 
 
-def distinct_sketches(events: DataFrame, key: str, item: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """One binary sketch of the distinct non-null ``item`` values per ``key``."""
-    return events.groupBy(key).agg(F.hll_sketch_agg(item, lg_k).alias("sketch"))
-
-
-def merge_sketches(sketches: DataFrame, key: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Union the sketches of each key (from several click sets) into one."""
-    return sketches.groupBy(key).agg(F.hll_union_agg("sketch", True).alias("sketch"))
-
-
-def estimate(sketches: DataFrame, key: str, name: str) -> DataFrame:
-    return sketches.select(key, F.hll_sketch_estimate("sketch").cast("double").alias(name))
-
-
 def approx_distinct(events: DataFrame, key: str, item: str, name: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Estimated number of distinct ``item`` values per ``key``."""
-    return estimate(distinct_sketches(events, key, item, lg_k), key, name)
+    """Estimated number of distinct non-null ``item`` values per ``key``; the empty string is a value."""
+    # A sketch skips empty text, so every item gets a prefix.
+    sketches = events.groupBy(key).agg(F.theta_sketch_agg(F.concat(F.lit("="), F.col(item)), lg_k).alias("sketch"))
+    return sketches.select(key, F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)).cast("double").alias(name))

@@ -12,7 +12,6 @@ from ..sinks.index import AppendIndex, KeyedIndex
 from ..sources import formats, tables
 from .profiles import user_profiles
 
-QUARANTINE_COLUMNS = ["log_offset", "log_partition", "msg_key", "reason", "payload"]
 
 
 def quarantine(df: DataFrame, reason, folder: str) -> None:

@@ -30,3 +30,16 @@ UNION ALL SELECT 'unknown_listing_id', count(*) FROM clickstream
   WHERE listing_id IS NOT NULL AND listing_id NOT IN (SELECT id FROM l)
 UNION ALL SELECT 'null_device', count(*) FILTER (WHERE device IS NULL) FROM clickstream
 UNION ALL SELECT 'repeated_event_id', count(*) - count(DISTINCT event_id) FROM clickstream"""
+
+APPLICATION_FUNNEL_SQL = """
+WITH v AS (SELECT listing_id, user_id, event_id FROM clickstream WHERE event_type = 'LISTING_VIEW'),
+     a AS (SELECT listing_id, user_id, event_id FROM clickstream WHERE event_type = 'APPLICATION'),
+     c AS (SELECT a.listing_id, count(DISTINCT a.user_id) AS n FROM a
+           JOIN (SELECT listing_id, user_id, min(event_id) AS first FROM v GROUP BY ALL) f
+             ON f.listing_id = a.listing_id AND f.user_id = a.user_id AND a.event_id > f.first GROUP BY ALL)
+SELECT l.listing_id, coalesce(vs.n, 0) AS views, coalesce(vs.u, 0) AS viewers, coalesce(aps.n, 0) AS applications,
+       coalesce(aps.u, 0) AS applicants, coalesce(c.n, 0) AS converted
+FROM job_listings l
+LEFT JOIN (SELECT listing_id, count(*) AS n, count(DISTINCT user_id) AS u FROM v GROUP BY ALL) vs ON vs.listing_id = CAST(l.listing_id AS VARCHAR)
+LEFT JOIN (SELECT listing_id, count(*) AS n, count(DISTINCT user_id) AS u FROM a GROUP BY ALL) aps ON aps.listing_id = CAST(l.listing_id AS VARCHAR)
+LEFT JOIN c ON c.listing_id = CAST(l.listing_id AS VARCHAR)"""

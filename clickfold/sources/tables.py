@@ -6,6 +6,7 @@ and Catalyst can prune columns and push filters into the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,6 +25,17 @@ DECLARED = {
 }
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there. Any other failure than a missing path is raised."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -169,7 +169,4 @@ def test_profile_documents_match_plain_reading(spark, data_dir, scale):
                 None if e is None else {"device": e["device"], "actions_count": e["actions_count"] or 0}
                 for e in p["device_usage"]],
             "listings": p["listings"]})
-    for e in expected:
-        if e["device_usage"] is None:
-            e["device_usage"] = []
     assert_same(spark_rows(exports.export_profile_documents(spark, root)), expected)
