@@ -57,14 +57,17 @@ class WordHashes(dict):
 
 
 def hash_bitmap(keys: DataFrame, key: str) -> DataFrame:
-    """A bitmap with the bit of every 64-bit ``key`` set, as at most 1,024 rows of 4 KB.
+    """A bitmap with the bit of every 64-bit ``key`` set, as at most 1,024 rows of 512 numbers.
 
     ``may_hold`` reads it. A set bit may come from another key, a clear bit
     proves absence. The size doesn't depend on the number of keys.
     """
     bit = F.pmod(F.col(key), F.lit(BITMAP_BITS)) + 1
-    return keys.groupBy(F.bitmap_bucket_number(bit).alias("bitmap_row")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bitmap"))
+    rows = keys.groupBy(F.bitmap_bucket_number(bit).alias("bitmap_row")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bytes"))
+    # Numbers of eight bytes, because the bit of a number is quicker to read than that of a binary value.
+    return rows.select("bitmap_row", F.expr(
+        f"transform(sequence(0, {BITMAP_ROW_BITS // 64 - 1}), i -> cast(conv(hex(substring(bytes, i * 8 + 1, 8)), 16, -10) as bigint))").alias("bitmap"))
 
 
 def may_hold(rows: DataFrame, key: str, bitmap: DataFrame, flag: str) -> DataFrame:
@@ -74,5 +77,5 @@ def may_hold(rows: DataFrame, key: str, bitmap: DataFrame, flag: str) -> DataFra
     joined = joined.join(F.broadcast(bitmap), F.bitmap_bucket_number(F.col("key_bit") + 1) == F.col("bitmap_row"), "left")
     place = F.bitmap_bit_position(F.col("key_bit") + 1)
     joined = joined.withColumn("key_place", place.cast("int"))
-    is_set = F.expr("shiftright(conv(hex(substring(bitmap, key_place div 8 + 1, 1)), 16, 10), key_place % 8) % 2 = 1")
+    is_set = F.expr("getbit(bitmap[cast(key_place div 64 as int)], 56 - 8 * cast(key_place % 64 div 8 as int) + key_place % 8) = 1")
     return joined.select(*columns, F.coalesce(is_set, F.lit(False)).alias(flag))

@@ -55,18 +55,30 @@ def one_word_apart() -> Column:
     return same(F.col("a"), F.col("b")) + same(F.reverse("a"), F.reverse("b")) >= F.greatest(F.size("a"), F.size("b")) - 1
 
 
-def deletion_variants(lines: DataFrame) -> DataFrame:
-    """(order, own, replaced, deleted) with a hash for each word that a line could lose.
+def word_hashes(lines: DataFrame) -> DataFrame:
+    """(order, words, line, placed, own): a hash of each word with its place, and of the line as their exclusive or."""
+    placed = lines.select("order", "words", "line", F.expr("transform(split(line, ' '), (w, i) -> xxhash64(w, i))").alias("placed"))
+    return placed.withColumn("own", F.expr("aggregate(placed, 0L, (t, h) -> t ^ h)"))
 
-    A line's hash is the exclusive or of its words' hashes with their places,
-    so each variant follows from running totals. ``replaced`` keeps the place
-    of the lost word and meets lines that differ in that word alone;
-    ``deleted`` closes the gap and meets the ``own`` hash of the shorter line.
+
+def replaced_keys() -> Column:
+    """For each word a hash of the others and of its place: lines that differ in that word alone share it."""
+    return F.expr("transform(placed, (h, i) -> xxhash64(i, words, own ^ h))")
+
+
+def deleted_keys() -> Column:
+    """For each word the ``own`` hash that the line would have without it.
+
+    ``moves`` holds, from each word on, what changes in the hash once all later
+    words move up one place. It adds up spans of doubling length, so that very
+    long lines don't take quadratic time.
     """
-    running = "aggregate(transform(split(line, ' '), (w, i) -> xxhash64(w, i - {})), array(0L), (t, h) -> concat(t, array(element_at(t, -1) ^ h)))"
-    totals = lines.select("order", "words", F.expr(running.format(0)).alias("placed"), F.expr(running.format(1)).alias("moved"))
-    return totals.select("order", F.expr("placed[words]").alias("own"), F.explode(F.expr("""transform(sequence(0, words - 1), i -> named_struct(
-        'replaced', xxhash64(i, words, placed[words] ^ placed[i] ^ placed[i + 1]), 'deleted', placed[i] ^ moved[words] ^ moved[i + 1]))""")).alias("v")).select("order", "own", "v.*")
+    return F.expr("transform(placed, (h, i) -> own ^ h ^ coalesce(get(moves, i + 1), 0L))")
+
+
+def later_moves() -> Column:
+    return F.expr("""aggregate(sequence(0, length(bin(words)) - 1), transform(split(line, ' '), (w, i) -> xxhash64(w, i) ^ xxhash64(w, i - 1)),
+        (sums, k) -> transform(sums, (s, i) -> s ^ coalesce(get(sums, i + shiftleft(1, k)), 0L)))""")
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
@@ -75,15 +87,14 @@ def near_lines(lines: DataFrame) -> DataFrame:
     ``order`` numbers the lines by their first places. Lines that share a key
     are each compared with the earliest of them, so no group is expanded into pairs.
     """
-    variants = deletion_variants(lines)
-    shared = variants.groupBy("replaced").agg(F.min("order").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = stored(shared, "near-line-groups")
-    replaced = may_hold(variants.select("order", "replaced"), "replaced", hash_bitmap(shared, "replaced"), "maybe").where("maybe")
-    replaced = replaced.join(shared, "replaced").where("other < order").select("order", "other")
-    own = stored(variants.groupBy("own").agg(F.min("order").alias("shorter")), "near-line-hashes")
-    longer = may_hold(variants.select("order", "deleted"), "deleted", hash_bitmap(own, "own"), "maybe").where("maybe")
-    deleted = longer.join(own, longer["deleted"] == own["own"]).select(F.greatest("order", "shorter").alias("order"), F.least("order", "shorter").alias("other"))
-    met = stored(replaced.unionAll(deleted).groupBy("order").agg(F.min("other").alias("other")), "near-line-partners")
+    hashed = word_hashes(lines)
+    # Place 0 holds the line's own hash, which longer lines look up; a key of a replaced word must have two lines.
+    keys = hashed.select("order", F.posexplode(F.concat(F.array("own"), replaced_keys())).alias("at", "key"))
+    keys = stored(keys.groupBy("key").agg(F.min("order").alias("other"), F.count("*").alias("n"), F.min("at").alias("at"))
+                  .where("n > 1 or at = 0").select("key", "other"), "near-line-keys")
+    variants = hashed.withColumn("moves", later_moves()).select("order", F.explode(F.concat(replaced_keys(), deleted_keys())).alias("key"))
+    met = may_hold(variants, "key", hash_bitmap(keys, "key"), "maybe").where("maybe").join(keys, "key").where("order != other")
+    met = stored(met.groupBy(F.greatest("order", "other").alias("order")).agg(F.min(F.least("order", "other")).alias("other")), "near-line-partners")
     words = F.split("line", SPACE)
     return met.join(lines.select("order", words.alias("a"), "k1", "k2"), "order").join(
         lines.select(F.col("order").alias("other"), words.alias("b")), "other").where(one_word_apart()).select("k1", "k2")
