@@ -4,7 +4,8 @@ Documents are branched down independent trees. In each tree a document goes
 to the child that its smallest shingle under the node's hash function names,
 so similar documents tend to stay together and others part. Nodes with few
 documents are compared exhaustively, by sketches; links are then confirmed on
-the full shingle sets and joined to groups.
+the full shingle sets and joined to groups. Where a likely link fails, all
+documents that it stood for are compared on their full sets.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ LEVELS = 3
 BRANCHES = 2
 #: Estimates below this are no candidates; from the upper one on a link is as good as sure.
 CANDIDATE, SURE = 0.66, 0.9
+#: Shingles by which full sets are compared at a time.
+COLUMNS = 8192
 
 numbers = np.random.default_rng(7)
 FACTORS = (numbers.integers(0, 1 << 32, MINIMA, np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -81,12 +84,13 @@ def described(size: int):
     return run
 
 
-def spanning_links(ids: np.ndarray, minima: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join all documents of a node that candidate pairs join, likeliest first.
+def spanning_links(ids: np.ndarray, minima: np.ndarray) -> list[tuple[int, int, int]]:
+    """Links (cluster, a, b) that join all documents of a node that candidate pairs join, likeliest first.
 
-    Whatever the threshold, the links above it join the same documents as all
-    pairs above it do. Sure links count alike and go to the document with the
-    smallest hash, so that different nodes give the same ones.
+    A cluster is named by a hash of its documents. If all its links hold, its
+    other pairs can't join anything more; if one fails, they may. Sure links
+    count alike and go to the document with the smallest hash, so that
+    different nodes give the same ones.
     """
     order = np.argsort(ids.astype(np.uint64) * PRIME, kind="stable")
     ids, minima = ids[order], minima[order]
@@ -101,10 +105,16 @@ def spanning_links(ids: np.ndarray, minima: np.ndarray) -> list[tuple[int, int]]
         if group[a] != group[b]:
             old, new = group[b], group[a]
             group = [new if g == old else g for g in group]
-            links.append((int(ids[a]), int(ids[b])))
+            links.append((a, b))
             if len(links) == len(ids) - 1:
                 break
-    return links
+    owner = np.array(group)
+    names = {g: cluster_name(ids[owner == g]) for g in {group[a] for a, _ in links}}
+    return [(names[group[a]], int(ids[a]), int(ids[b])) for a, b in links]
+
+
+def cluster_name(ids: np.ndarray) -> int:
+    return int(np.uint64(xxhash.xxh3_64_intdigest(np.sort(ids).tobytes())).view(np.int64))
 
 
 def link_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +127,11 @@ def link_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(ids) > 1:
                 found.update(spanning_links(ids, minima))
         if found:
-            a, b = zip(*found)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)], names=["cluster", "a", "b"])
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
-    """Likely links (a, b) between distinct sets (id, minima)."""
+    """Likely links (cluster, a, b) between distinct sets (id, minima)."""
     roots = F.array(*(F.struct(F.xxhash64(F.lit(tree), F.col("minima")[tree * (MINIMA // TREES)]).alias("node")) for tree in range(TREES)))
     members = sets.select("id", F.explode(roots).alias("r")).select("r.node", "id")
     parts = []
@@ -149,7 +158,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     for part in parts[1:]:
         nodes = nodes.unionAll(part)
     full = nodes.join(sets, "id").groupBy("node", "block").agg(F.collect_list(F.struct("id", "minima")).alias("members"))
-    return full.select("members").mapInArrow(link_nodes, "a long, b long").distinct()
+    return full.select("members").mapInArrow(link_nodes, "cluster long, a long, b long").distinct()
 
 
 def confirm(similarity: float):
@@ -164,6 +173,44 @@ def confirm(similarity: float):
     return run
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two sets have in common."""
+    shared = np.zeros((len(sets), len(sets)))
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(copies > 1, np.cumsum(copies > 1) - 1, -1)[place]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for start in range(0, int(column[-1]) + 1, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def join_components(similarity: float):
+    """Links (a, b) between the components of a cluster's documents, from all pairs of full sets."""
+    def run(cluster: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(v, np.uint64) for v in cluster["hashes"].to_pylist()]
+        component, sizes, shared = cluster["component"].to_numpy(), np.array([len(s) for s in sets]), shared_counts(sets)
+        linked = 100 * shared >= round(100 * similarity) * (sizes[:, None] + sizes - shared)
+        a, b = np.nonzero(linked & (component[:, None] < component))
+        links = np.unique(np.stack([component[a], component[b]]), axis=1)
+        return pa.table({"a": pa.array(links[0], pa.int64()), "b": pa.array(links[1], pa.int64())})
+
+    return run
+
+
+def open_clusters(found: DataFrame, groups: DataFrame) -> DataFrame:
+    """(cluster, id) of the clusters in which a likely link failed, so that other pairs may join documents."""
+    at = lambda side: groups.select(F.col("id").alias(side), F.col("component").alias(f"{side}_component"))
+    parted = ~F.coalesce(F.col("a_component") == F.col("b_component"), F.lit(False))
+    failed = found.join(at("a"), "a", "left").join(at("b"), "b", "left").groupBy("cluster").agg(F.count("*").alias("links"), F.max(parted).alias("parted"))
+    left = found.join(failed.where("parted and links > 1"), "cluster", "left_semi")
+    return left.select("cluster", F.explode(F.array("a", "b")).alias("id")).distinct()
+
+
 def full_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordHashes()
@@ -173,6 +220,22 @@ def full_sets(size: int):
     return run
 
 
+def sets_of(source: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(id, hashes): the full shingle sets of some of the documents (id, text)."""
+    wanted = stored(ids.withColumn("id_key", F.xxhash64("id")), "linked-ids")
+    likely = may_hold(source.withColumn("id_key", F.xxhash64("id")), "id_key", hash_bitmap(wanted, "id_key"), "maybe").where("maybe")
+    return stored(likely.select("id", "text").mapInArrow(full_sets(size), "id long, hashes binary").join(wanted, "id", "left_semi").dropDuplicates(["id"]), "linked-sets")
+
+
+def rejoined(groups: DataFrame, clusters: DataFrame, hashes: DataFrame, similarity: float) -> DataFrame:
+    """``groups`` (id, component) after all pairs of documents of each cluster (cluster, id) are compared on their full sets."""
+    members = clusters.join(groups, "id", "left").select("cluster", "id", F.coalesce("component", "id").alias("component")).join(hashes, "id")
+    links = stored(members.groupBy("cluster").applyInArrow(join_components(similarity), "a long, b long").distinct(), "component-links")
+    merged = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("to"))
+    alone = merged.select(F.col("component").alias("id"), "component").join(groups, "id", "left_anti")
+    return stored(groups.unionByName(alone).join(merged, "component", "left").select("id", F.coalesce("to", "component").alias("component")), "joined-groups")
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -191,15 +254,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = SI
     classes = stored(classes.where("first is not null"), "distinct-sets")
     sets = stored(rows.select("id", "minima", "set_key").join(classes.select(F.col("first").alias("id"), "set_key"), ["id", "set_key"])
                   .dropDuplicates(["id"]).select("id", "minima"), "set-sketches")
-    pairs = stored(candidate_links(sets), "candidate-links")
-    wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
-    wanted = stored(wanted.withColumn("id_key", F.xxhash64("id")), "linked-ids")
-    likely = may_hold(source.withColumn("id_key", F.xxhash64("id")), "id_key", hash_bitmap(wanted, "id_key"), "maybe").where("maybe")
-    hashes = stored(likely.select("id", "text").mapInArrow(full_sets(size), "id long, hashes binary").join(wanted, "id", "left_semi").dropDuplicates(["id"]), "linked-sets")
+    likely = stored(candidate_links(sets), "candidate-links")
+    pairs = likely.select("a", "b").distinct()
+    hashes = sets_of(source, pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct(), size)
     both = pairs.join(hashes.select(F.col("id").alias("a"), F.col("hashes").alias("a_hashes")), "a").join(
         hashes.select(F.col("id").alias("b"), F.col("hashes").alias("b_hashes")), "b")
     links = both.select("a", "b", "a_hashes", "b_hashes").mapInArrow(confirm(similarity), "a long, b long")
     groups = connected_components(links)
+    clusters = stored(open_clusters(likely, groups), "open-clusters")
+    groups = rejoined(groups, clusters, hashes, similarity)
     named = stored(classes.join(groups, classes["first"] == groups["id"], "left").select("set_key", F.coalesce("component", "first").alias("component_id")), "set-groups")
     found = rows.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.coalesce("component_id", "id"))

@@ -71,6 +71,28 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), owner[i]) for i in sets}
 
 
+def pairs_from_a_template(seed, n):
+    """``n`` pairs of 300-word texts. Pairs have 0.82 of their words in common, and other texts 0.75."""
+    rng = random.Random(seed)
+    base, texts = [f"w{seed}x{i}" for i in range(300)], []
+    for _ in range(n):
+        places = rng.sample(range(300), 36)
+        for own in (places[6:21], places[21:]):
+            words = base[:]
+            for at in places[:6]:
+                words[at] = f"pair{len(texts) // 2}x{seed}x{at}"
+            for at in own:
+                words[at] = f"own{len(texts)}x{seed}x{at}"
+            texts.append(" ".join(words))
+    return texts
+
+
+def test_near_duplicates_behind_failed_links(spark):
+    rows = list(enumerate(text for seed in range(30) for text in pairs_from_a_template(seed, 20)))
+    found = near_duplicates.near_duplicate_groups(documents(spark, rows), size=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_odd_rows(spark):
     found = near_duplicates.near_duplicate_groups(documents(spark, ODD)).collect()
     assert len(found) == len(ODD) and {r.doc_id: r.n_shingles for r in found}[90] == 0
