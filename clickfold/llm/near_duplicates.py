@@ -11,11 +11,12 @@ documents that it stood for are compared on their full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.llm.common import WordHashes, hash_bitmap, may_hold, stored, texts
@@ -30,8 +31,10 @@ MINIMA = 128
 TREES = 8
 #: Documents that are compared exhaustively.
 NODE = 48
-#: Levels after which a node that is still large holds documents that are much alike.
+#: Levels after which documents of a node that is still large are first linked within random blocks, then branched on.
 LEVELS = 3
+#: Documents compared exhaustively below these levels. Large leaves keep the trees shallow, and each further level parts some pairs.
+LEAF = 256
 #: Children of large nodes that a document goes to.
 BRANCHES = 2
 #: Estimates below this are no candidates; from the upper one on a link is as good as sure.
@@ -130,8 +133,13 @@ def link_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)], names=["cluster", "a", "b"])
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Likely links (cluster, a, b) between distinct sets (id, minima)."""
+def children(count: str) -> Column:
+    """The children of a node that a document goes to. The node and the branch choose the hash function."""
+    return F.explode(F.expr(f"transform(sequence(1, {count}), b -> xxhash64(node, b, element_at(minima, 1 + cast(pmod(xxhash64(node, b), {MINIMA}) as int))))"))
+
+
+def candidate_links(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Likely links (cluster, a, b) between distinct sets (id, minima), and the members (node, id) of nodes that are still large."""
     roots = F.array(*(F.struct(F.xxhash64(F.lit(tree), F.col("minima")[tree * (MINIMA // TREES)]).alias("node")) for tree in range(TREES)))
     members = sets.select("id", F.explode(roots).alias("r")).select("r.node", "id")
     parts = []
@@ -145,20 +153,53 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         parts.append(grown.where(F.col("size") <= NODE).select("node", F.lit(0).alias("block"), "id"))
         large = grown.where(F.col("size") > NODE)
         if last:
-            # These documents are much alike. Two of them meet every other one, the rest meet by chance, anew in each tree.
+            # If these documents are much alike, this joins most of them. Two meet every other one, the rest meet by chance, anew in each tree.
             blocks = F.ceil(F.col("size") / (NODE - 2)).cast("int")
             own = F.when(F.col("id").isin(F.col("low"), F.col("high")), F.sequence(F.lit(0), blocks - 1)).otherwise(
                 F.array(F.pmod(F.xxhash64("node", "id"), blocks).cast("int")))
             parts.append(large.select("node", F.explode(own).alias("block"), "id"))
         else:
-            # The node and the branch choose the hash function.
-            child = "transform(sequence(0, {}), b -> xxhash64(node, b, element_at(minima, 1 + cast(pmod(xxhash64(node, b), {}) as int))))"
-            members = large.select("node", "id").join(sets, "id").select(F.explode(F.expr(child.format(BRANCHES - 1, MINIMA))).alias("node"), "id")
+            members = large.select("node", "id").join(sets, "id").select(children(str(BRANCHES)).alias("node"), "id")
     nodes = parts[0]
     for part in parts[1:]:
         nodes = nodes.unionAll(part)
     full = nodes.join(sets, "id").groupBy("node", "block").agg(F.collect_list(F.struct("id", "minima")).alias("members"))
-    return full.select("members").mapInArrow(link_nodes, "cluster long, a long, b long").distinct()
+    return full.select("members").mapInArrow(link_nodes, "cluster long, a long, b long").distinct(), stored(large.select("node", "id"), "large-nodes")
+
+
+def open_members(leaf: pa.Table) -> pa.Table:
+    """(cluster, id) of a leaf's documents that may be linked with a document of another component."""
+    leaf = leaf.combine_chunks()
+    ids, component = leaf["id"].to_numpy(), leaf["component"].to_numpy()
+    minima = np.concatenate([c.flatten().to_numpy() for c in leaf["minima"].chunks]).reshape(-1, MINIMA)
+    kept = np.array([((minima[i] == minima).mean(axis=1) >= CANDIDATE)[component != component[i]].any() for i in range(len(ids))], bool)
+    ids = np.unique(ids[kept])
+    return pa.table({"cluster": pa.array(np.full(len(ids), cluster_name(ids)), pa.int64()), "id": pa.array(ids, pa.int64())})
+
+
+def branched_clusters(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(cluster, id): documents of large nodes (node, id) that further branching leaves together and that may join components.
+
+    A node whose documents are all joined is done. One in which few documents
+    are outside its main component is cut into blocks that each hold those few,
+    which loses nothing. All others branch on. A document goes to 1.25 children
+    on average: a pair at 0.8 then keeps one common child a level, while the
+    members of nodes with less similar documents don't grow in number.
+    """
+    leaves = []
+    while not members.isEmpty():
+        named = members.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+        sizes = named.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"))
+        sizes = stored(sizes.where("main.n < size").select("node", "size", (F.col("size") - F.col("main.n")).alias("others"), F.col("main.component").alias("main")), "tree-nodes")
+        grown = named.join(sizes, "node")
+        fits = (F.col("size") <= LEAF) | (F.col("others") <= LEAF // 2)
+        blocks = F.when(F.col("size") <= LEAF, 1).otherwise(F.ceil((F.col("size") - F.col("others")) / (LEAF - F.col("others")))).cast("int")
+        own = F.when(F.col("component") == F.col("main"), F.array(F.pmod(F.xxhash64("node", "id"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
+        leaves.append(grown.where(fits).select("node", F.explode(own).alias("block"), "id", "component"))
+        members = stored(grown.where(~fits).select("node", "id").join(sets, "id").select(children("if(pmod(xxhash64(node), 4) = 0, 2, 1)").alias("node"), "id"), "tree-members")
+    if not leaves:
+        return members.select(F.col("node").alias("cluster"), "id")
+    return reduce(DataFrame.unionAll, leaves).join(sets, "id").groupBy("node", "block").applyInArrow(open_members, "cluster long, id long").distinct()
 
 
 def confirm(similarity: float):
@@ -254,15 +295,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, similarity: float = SI
     classes = stored(classes.where("first is not null"), "distinct-sets")
     sets = stored(rows.select("id", "minima", "set_key").join(classes.select(F.col("first").alias("id"), "set_key"), ["id", "set_key"])
                   .dropDuplicates(["id"]).select("id", "minima"), "set-sketches")
-    likely = stored(candidate_links(sets), "candidate-links")
+    likely, large = candidate_links(sets)
+    likely = stored(likely, "candidate-links")
     pairs = likely.select("a", "b").distinct()
     hashes = sets_of(source, pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct(), size)
     both = pairs.join(hashes.select(F.col("id").alias("a"), F.col("hashes").alias("a_hashes")), "a").join(
         hashes.select(F.col("id").alias("b"), F.col("hashes").alias("b_hashes")), "b")
     links = both.select("a", "b", "a_hashes", "b_hashes").mapInArrow(confirm(similarity), "a long, b long")
     groups = connected_components(links)
-    clusters = stored(open_clusters(likely, groups), "open-clusters")
-    groups = rejoined(groups, clusters, hashes, similarity)
+    clusters = open_clusters(likely, groups)
+    if not large.isEmpty():
+        branched = stored(branched_clusters(large, sets, groups), "branched-clusters")
+        clusters = clusters.unionAll(branched).distinct()
+        hashes = hashes.unionAll(sets_of(source, branched.select("id").distinct().join(hashes, "id", "left_anti"), size))
+    groups = rejoined(groups, stored(clusters, "open-clusters"), hashes, similarity)
     named = stored(classes.join(groups, classes["first"] == groups["id"], "left").select("set_key", F.coalesce("component", "first").alias("component_id")), "set-groups")
     found = rows.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.coalesce("component_id", "id"))

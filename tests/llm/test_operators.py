@@ -93,6 +93,14 @@ def test_near_duplicates_behind_failed_links(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_near_duplicates_of_a_large_template_group(spark):
+    rows = list(enumerate(pairs_from_a_template(3, 700)))
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(documents(spark, rows), size=1).collect()}
+    assert all(found[i] in (i, i - i % 2) for i in found)
+    recall = np.mean([found[i] == i - 1 for i in range(1, len(rows), 2)])
+    assert recall > 0.97, recall
+
+
 def test_near_duplicates_odd_rows(spark):
     found = near_duplicates.near_duplicate_groups(documents(spark, ODD)).collect()
     assert len(found) == len(ODD) and {r.doc_id: r.n_shingles for r in found}[90] == 0
