@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from clickfold.llm.common import hash_bitmap, may_hold, stored
 from clickfold.sources.tables import read_table
 
-#: Words of the shortest line that counts. One word of five keeps four fifths of a line.
+#: Words of the shortest line that is compared with lines one word away. One word of five keeps four fifths of a line.
 MIN_WORDS = 5
+#: Characters from which a line of fewer words is still compared exactly. Shorter ones repeat by chance.
+MIN_CHARS = 12
 SPACE = " "
 
 
@@ -33,7 +35,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
     split = docs.select("id", line_hash(F.col("text")).alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "raw"))
     lines = split.select(F.struct("id", "text_key", "at").alias("place"), F.trim("raw").alias("line"))
     words = F.length("line") - F.length(F.replace(F.col("line"), F.lit(SPACE), F.lit(""))) + 1
-    lines = lines.withColumn("words", words).where(F.col("words") >= MIN_WORDS)
+    lines = lines.withColumn("words", words).where((F.col("words") >= MIN_WORDS) | (F.length("line") >= MIN_CHARS))
     return lines.withColumns({"k1": line_hash(F.col("line")), "k2": line_hash(F.lit("second"), F.col("line"))})
 
 
@@ -103,7 +105,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(id, text_key, drops): the line numbers that each document loses."""
     lines = document_lines(docs)
-    distinct = stored(lines.groupBy("k1", "k2").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.min(end_keys()).alias("ends")), "distinct-lines")
+    distinct = stored(lines.groupBy("k1", "k2").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.min(F.when(F.col("words") >= MIN_WORDS, end_keys())).alias("ends")), "distinct-lines")
     ends = distinct.select("k1", F.explode("ends").alias("end"))
     shared = stored(ends.groupBy("end").agg(F.count("*").alias("n")).where("n > 1").select("end"), "shared-line-ends")
     candidates = stored(ends.join(shared, "end", "left_semi").select("k1").distinct(), "near-line-candidates")
@@ -124,7 +126,8 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Lines are ordered by document id (nulls first), then by line number. A line
     of at least ``MIN_WORDS`` words goes if the same line, or a line one word
-    away, came earlier; shorter and blank lines stay. Words are the parts
+    away, came earlier. One of fewer words but at least ``MIN_CHARS`` characters
+    goes if the same line did; shorter and blank lines stay. Words are the parts
     between single spaces, and spaces around a line don't count. Null and
     empty texts pass unchanged. Rows that repeat both id and text count as one
     document and stay alike. All other columns are kept, whatever their names.

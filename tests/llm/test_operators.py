@@ -44,6 +44,13 @@ def test_line_dedup_keeps_first_lines(spark):
     assert found.columns == documents(spark, rows).columns
 
 
+def test_line_dedup_of_few_words(spark):
+    unspaced = "这一行没有空格但是相当长所以也要比较"
+    rows = [(1, f"All rights reserved.\n{unspaced}\nYes."), (2, f"one\nAll rights reserved.\nYes."), (3, f"{unspaced}\ntwo\nAll rights deserved.")]
+    found = line_dedup.without_repeated_lines(documents(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "one\nYes.", 3: "two\nAll rights deserved."}
+
+
 def test_line_dedup_odd_rows(spark):
     found = line_dedup.without_repeated_lines(documents(spark, ODD))
     key = lambda r: (r[0] or -1, r[1] or "")
