@@ -159,6 +159,14 @@ def test_language_model_counts_and_beats_chance(spark):
         assert math.isfinite(r.score) and r.score < 0
 
 
+def test_language_model_counts_words_that_are_not_sent(spark, monkeypatch):
+    docs = documents(spark, [(i, prose(i, 80)) for i in range(40)])
+    scores = lambda: {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 30).collect()}
+    expected = scores()
+    monkeypatch.setattr(language_model, "SENT_WORDS", 5)
+    assert scores() == pytest.approx(expected, rel=1e-3)
+
+
 def test_personal_data_patterns_and_votes(spark):
     # Made-up addresses and numbers.
     text = "é write to a.b@mail.example.com or 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111, +44 (20) 7946-0958."
