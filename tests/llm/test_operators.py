@@ -167,6 +167,26 @@ def test_language_model_counts_words_that_are_not_sent(spark, monkeypatch):
     assert scores() == pytest.approx(expected, rel=1e-3)
 
 
+def test_language_model_trains_on_all_documents(spark, monkeypatch):
+    passes = []
+
+    def counting(sent):
+        passes.append(spark.sparkContext.accumulator(0))
+        seen = passes[-1]
+
+        def run(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+            return iter(())
+
+        return run
+
+    monkeypatch.setattr(language_model, "train", counting)
+    rows = [(i, prose(i, 20) if i % 3 else "a text with many copies") for i in range(300)]
+    language_model.score_texts(documents(spark, rows), F.col("doc_id") < 200)
+    assert sum(p.value for p in passes) == 200 and min(p.value for p in passes) > 60
+
+
 def test_personal_data_patterns_and_votes(spark):
     # Made-up addresses and numbers.
     text = "é write to a.b@mail.example.com or 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111, +44 (20) 7946-0958."
