@@ -34,3 +34,15 @@ switches AS (
 ),
 clicks AS (SELECT user_id, count(*) AS actions_count FROM clickstream WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT user_id, actions_count, coalesce(device_switches, 0) AS device_switches, last_device FROM clicks LEFT JOIN switches USING (user_id)"""
+
+STATE_ENTRIES_SQL = """
+WITH clicks AS (
+  SELECT c.user_id, c.device, c.listing_id, l.job_title, l.discipline, l.city
+  FROM clickstream c LEFT JOIN job_listings l ON c.listing_id = CAST(l.listing_id AS VARCHAR) WHERE c.user_id IS NOT NULL
+),
+entries AS (
+  SELECT DISTINCT user_id, kind, item FROM (UNPIVOT clicks ON device, listing_id, job_title, discipline, city INTO NAME kind VALUE item)
+),
+totals AS (SELECT user_id, count(*) AS actions_count FROM clicks GROUP BY user_id),
+sizes AS (SELECT user_id, count(*) AS entries, sum(strlen(item))::BIGINT AS text_bytes FROM entries GROUP BY user_id)
+SELECT user_id, actions_count, coalesce(entries, 0) AS entries, coalesce(text_bytes, 0) AS text_bytes FROM totals LEFT JOIN sizes USING (user_id)"""
