@@ -31,12 +31,10 @@ MINIMA = 128
 TREES = 8
 #: Documents that are compared exhaustively.
 NODE = 48
-#: Levels after which documents of a node that is still large are first linked within random blocks, then branched on.
-LEVELS = 3
-#: Documents compared exhaustively below these levels. Large leaves keep the trees shallow, and each further level parts some pairs.
+#: Documents compared exhaustively below the roots. Large leaves keep the trees shallow, and each further level parts some pairs.
 LEAF = 256
-#: Children of large nodes that a document goes to.
-BRANCHES = 2
+#: Levels on which a document goes to two children of a large node.
+WIDE_LEVELS = 2
 #: Estimates below this are no candidates; from the upper one on a link is as good as sure.
 CANDIDATE, SURE = 0.66, 0.9
 #: Shingles by which full sets are compared at a time.
@@ -139,30 +137,22 @@ def children(count: str) -> Column:
 
 
 def candidate_links(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Likely links (cluster, a, b) between distinct sets (id, minima), and the members (node, id) of nodes that are still large."""
+    """Likely links (cluster, a, b) between distinct sets (id, minima) in the trees' roots, and the members (node, id) of large ones.
+
+    Documents of a large node are linked within random blocks. If they are much
+    alike, this joins most of them, and the node needn't be branched.
+    """
     roots = F.array(*(F.struct(F.xxhash64(F.lit(tree), F.col("minima")[tree * (MINIMA // TREES)]).alias("node")) for tree in range(TREES)))
-    members = sets.select("id", F.explode(roots).alias("r")).select("r.node", "id")
-    parts = []
-    for level in range(LEVELS):
-        last = level == LEVELS - 1
-        members = stored(members, "tree-members")
-        rank = F.struct(F.xxhash64("id"), "id")
-        sizes = stored(members.groupBy("node").agg(F.count("*").alias("size"), F.min(rank)["id"].alias("low"), F.max(rank)["id"].alias("high"))
-                       .where("size > 1"), "tree-nodes")
-        grown = members.join(sizes, "node")
-        parts.append(grown.where(F.col("size") <= NODE).select("node", F.lit(0).alias("block"), "id"))
-        large = grown.where(F.col("size") > NODE)
-        if last:
-            # If these documents are much alike, this joins most of them. Two meet every other one, the rest meet by chance, anew in each tree.
-            blocks = F.ceil(F.col("size") / (NODE - 2)).cast("int")
-            own = F.when(F.col("id").isin(F.col("low"), F.col("high")), F.sequence(F.lit(0), blocks - 1)).otherwise(
-                F.array(F.pmod(F.xxhash64("node", "id"), blocks).cast("int")))
-            parts.append(large.select("node", F.explode(own).alias("block"), "id"))
-        else:
-            members = large.select("node", "id").join(sets, "id").select(children(str(BRANCHES)).alias("node"), "id")
-    nodes = parts[0]
-    for part in parts[1:]:
-        nodes = nodes.unionAll(part)
+    members = stored(sets.select("id", F.explode(roots).alias("r")).select("r.node", "id"), "tree-members")
+    rank = F.struct(F.xxhash64("id"), "id")
+    sizes = stored(members.groupBy("node").agg(F.count("*").alias("size"), F.min(rank)["id"].alias("low"), F.max(rank)["id"].alias("high"))
+                   .where("size > 1"), "tree-nodes")
+    grown = members.join(sizes, "node")
+    large = grown.where(F.col("size") > NODE)
+    # Two documents meet every other one, the rest meet by chance, anew in each tree.
+    blocks = F.ceil(F.col("size") / (NODE - 2)).cast("int")
+    own = F.when(F.col("id").isin(F.col("low"), F.col("high")), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("node", "id"), blocks).cast("int")))
+    nodes = grown.where(F.col("size") <= NODE).select("node", F.lit(0).alias("block"), "id").unionAll(large.select("node", F.explode(own).alias("block"), "id"))
     full = nodes.join(sets, "id").groupBy("node", "block").agg(F.collect_list(F.struct("id", "minima")).alias("members"))
     return full.select("members").mapInArrow(link_nodes, "cluster long, a long, b long").distinct(), stored(large.select("node", "id"), "large-nodes")
 
@@ -182,11 +172,11 @@ def branched_clusters(members: DataFrame, sets: DataFrame, groups: DataFrame) ->
 
     A node whose documents are all joined is done. One in which few documents
     are outside its main component is cut into blocks that each hold those few,
-    which loses nothing. All others branch on. A document goes to 1.25 children
-    on average: a pair at 0.8 then keeps one common child a level, while the
+    which loses nothing. All others branch on. After ``WIDE_LEVELS`` levels with two
+    children each, a document goes to 1.25 on average: a pair at 0.8 then keeps one common child a level, while the
     members of nodes with less similar documents don't grow in number.
     """
-    leaves = []
+    leaves, level = [], 0
     while not members.isEmpty():
         named = members.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
         sizes = named.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"))
@@ -196,7 +186,9 @@ def branched_clusters(members: DataFrame, sets: DataFrame, groups: DataFrame) ->
         blocks = F.when(F.col("size") <= LEAF, 1).otherwise(F.ceil((F.col("size") - F.col("others")) / (LEAF - F.col("others")))).cast("int")
         own = F.when(F.col("component") == F.col("main"), F.array(F.pmod(F.xxhash64("node", "id"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
         leaves.append(grown.where(fits).select("node", F.explode(own).alias("block"), "id", "component"))
-        members = stored(grown.where(~fits).select("node", "id").join(sets, "id").select(children("if(pmod(xxhash64(node), 4) = 0, 2, 1)").alias("node"), "id"), "tree-members")
+        count = "2" if level < WIDE_LEVELS else "if(pmod(xxhash64(node), 4) = 0, 2, 1)"
+        members = stored(grown.where(~fits).select("node", "id").join(sets, "id").select(children(count).alias("node"), "id"), "tree-members")
+        level += 1
     if not leaves:
         return members.select(F.col("node").alias("cluster"), "id")
     return reduce(DataFrame.unionAll, leaves).join(sets, "id").groupBy("node", "block").applyInArrow(open_members, "cluster long, id long").distinct()
