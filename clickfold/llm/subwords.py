@@ -28,9 +28,11 @@ MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: A word with what stands before it. Pieces never hold a mark after another character, and line ends are in no piece.
 WORDS = re.compile(f"(?:{MARK}+|\n)[^{MARK}\n]*")
-#: Bytes of words and pairs of pieces that a Python worker remembers within a partition, counted with what Python adds to each.
-REMEMBERED_BYTES = 100_000_000
+#: Bytes of words that a Python worker remembers within a partition, counted with what Python adds to each.
+REMEMBERED_BYTES = 130_000_000
 ENTRY_BYTES = 250
+#: Pairs of pieces remembered; they take about 70 MB.
+REMEMBERED_PAIRS = 300_000
 
 
 def split_words(text: str) -> list[str]:
@@ -62,7 +64,7 @@ class Pieces:
         self.byte_codes = {value: code(i) for value, i in self.bytes.items()}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}  # ids of words, as 32-bit integers
-        self.held = 0  # bytes of both
+        self.held = 0  # their bytes
         self.whole = {piece for piece in self.ids if len(piece) > 1 and self.merge(piece) == [piece]}
         sizes: dict[str, set[int]] = {}
         for piece in self.whole:
@@ -82,14 +84,14 @@ class Pieces:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def forget(self) -> None:
-        self.pairs.clear()
+    def forget_words(self) -> None:
         self.known.clear()
         self.held = 0
 
     def neighbours(self, left: str, right: str) -> bool:
         """Whether merging leaves the text of two pieces as exactly these two."""
-        self.held += ENTRY_BYTES
+        if len(self.pairs) >= REMEMBERED_PAIRS:
+            self.pairs.clear()
         found = self.pairs[left, right] = self.merge(left + right) == [left, right]
         return found
 
@@ -126,7 +128,7 @@ class Pieces:
         words = set().union(*split)
         new = [word for word in words if word not in self.known]
         if self.held > REMEMBERED_BYTES:
-            self.forget()
+            self.forget_words()
             new = list(words)
         self.solve(new)
         self.held += sum([ENTRY_BYTES + len(word) + len(self.known[word]) for word in new])
@@ -151,7 +153,7 @@ def loaded(model: bytes) -> Pieces:
 
 
 #: Characters of text encoded together.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 2_000_000
 
 
 def text_groups(rows: list[str]) -> Iterator[list[str]]:
@@ -195,7 +197,8 @@ def encode(docs: DataFrame, model_path: str | None = None, id_column: str = "doc
             for group in text_groups([t or "" for t in batch.column(1).to_pylist()]):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(group)), id_lists(pieces.encode(group))], names=["id", "ids"])
                 at += len(group)
-        pieces.forget()  # the worker lives on for other stages
+        pieces.forget_words()  # the worker lives on for other stages
+        pieces.pairs.clear()
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_column)
