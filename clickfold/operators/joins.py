@@ -15,6 +15,8 @@ from ..functions.columns import id_text
 
 # Largest estimated size of a side that is broadcast by hint.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Versions of one key that an event is compared with at most.
+SEGMENT_SIZE = 256
 
 LISTING_ATTRIBUTES = {"listing_job_title": "job_title", "listing_discipline": "discipline", "listing_city": "city"}
 
@@ -94,22 +96,60 @@ def validity_intervals(log: DataFrame, value: str, key: str = "msg_key", time: s
                     *[F.col(value).getField(f).alias(f) for f in fields]))
 
 
+def history_segments(intervals: DataFrame, size: int, limit_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """Cut the histories of keys with more than ``size`` versions into segments of ``size``.
+
+    Returns the intervals with their ``segment`` and, per long key, the sorted
+    times at which its segments begin (None without long keys). The other
+    keys are one segment, number 0. The times are broadcast if they fit
+    ``limit_bytes``, which the number of versions tells beforehand.
+    """
+    long = (intervals.groupBy("lookup_key").agg(F.count("*").alias("n")).where(F.col("n") > size)
+            .agg(F.sum("n").alias("versions"), F.sum(F.octet_length("lookup_key") + 32).alias("key_bytes")).first())
+    if not long.versions:
+        return intervals.withColumn("segment", F.lit(0)), None
+    order = Window.partitionBy("lookup_key").orderBy("valid_from", F.col("valid_to").asc_nulls_last())
+    place = F.row_number().over(order) - 1
+    numbered = intervals.where(F.col("valid_from").isNotNull()).withColumn("place", place)
+    begins = (numbered.where((F.col("place") > 0) & (F.col("place") % size == 0)).groupBy(F.col("lookup_key").alias("long_key"))
+              .agg(F.array_sort(F.collect_list("valid_from")).alias("begins")))
+    begins = F.broadcast(begins) if long.versions // size * 8 + long.key_bytes <= limit_bytes else begins
+    return numbered.withColumn("segment", F.floor(F.col("place") / size).cast("int")).drop("place"), begins
+
+
+def count_up_to(times: Column, at: Column) -> Column:
+    """How many of the sorted ``times`` aren't after ``at``, by binary search (0 for null times)."""
+    steps = F.array(*[F.lit(1 << bit) for bit in range(30, -1, -1)])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(times, n + step - 1) <= at, n + step).otherwise(n))
+
+
 def asof_lookup_join(events: DataFrame, intervals: DataFrame, on: Column | str, at: Column | str,
-                     attributes: dict[str, str], limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+                     attributes: dict[str, str], limit_bytes: int = BROADCAST_LIMIT_BYTES,
+                     segment_size: int = SEGMENT_SIZE) -> DataFrame:
     """Left as-of join: each event sees the version valid at its time ``at``.
 
     A change logged at the event's exact time is seen. Each event matches at
     most one interval, so the join is an equi-join on the key with a range
     condition and never multiplies events.
+
+    An event is compared with each version that shares its join key. Keys with
+    more than ``segment_size`` versions are therefore cut into segments of
+    time, and the segment becomes part of the join key. That also spreads the
+    events of such a key over tasks.
     """
     on = F.col(on) if isinstance(on, str) else on
     at = F.col(at) if isinstance(at, str) else at
-    side = broadcast_if_small(
+    versions, begins = history_segments(
         intervals.select("lookup_key", "valid_from", "valid_to",
-                         *[F.col(src).alias(dst) for dst, src in attributes.items()]), limit_bytes)
+                         *[F.col(src).alias(dst) for dst, src in attributes.items()]), segment_size, limit_bytes)
+    side = broadcast_if_small(versions, limit_bytes)
     cond = ((on == side["lookup_key"]) & (side["valid_from"] <= at)
             & (side["valid_to"].isNull() | (at < side["valid_to"])))
-    return events.join(side, cond, "left").drop("lookup_key", "valid_from", "valid_to")
+    if begins is not None:
+        events = events.join(begins, on == F.col("long_key"), "left")
+        events = events.withColumn("event_segment", F.when(F.col("long_key").isNull(), 0).otherwise(count_up_to(F.col("begins"), at))).drop("long_key", "begins")
+        cond = cond & (F.col("event_segment") == side["segment"])
+    return events.join(side, cond, "left").drop("lookup_key", "valid_from", "valid_to", "segment", "event_segment")
 
 
 def enrich_with_listing_log(events: DataFrame, listing_log: DataFrame,
