@@ -3,7 +3,7 @@
 Everything here is DataFrame functions. Mail addresses, IP addresses, card
 numbers and international phone numbers are found by pattern. Other groups
 of digits may be phone numbers too. Labelers vote on them by form, by number
-range and by the words in front. How reliable each labeler is follows from
+range, by tables of dialling codes and by the words in front. How reliable each labeler is follows from
 how the votes of all candidates agree (expectation-maximisation); the
 resulting probabilities train a classifier of spans, which decides.
 """
@@ -11,7 +11,8 @@ resulting probabilities train a classifier of spans, which decides.
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +28,18 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Groups of digits without a plus sign, with the words in front of them.
-CANDIDATE = r"(?<![0-9A-Za-z+.@(-])\(?[0-9][0-9() ./-]{5,38}(?<=[0-9])(?![0-9A-Za-z@])"
+#: Groups of digits without a plus sign. A slash between blanks parts two numbers. Possessive repeats keep the time linear here too.
+CANDIDATE = r"(?<![0-9A-Za-z+.@(-])\(?[0-9]++(?![A-Za-z@])(?:(?:[ ().-]{1,3}+|/)[0-9]++(?![A-Za-z@]))*+"
+#: Country calling codes of one and two digits.
+COUNTRY_CODES = """
+1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98
+""".split()
+#: Area codes of large cities and of mobile networks in Germany, Britain and Spain, as dialled within the country.
+AREA_CODES = """
+030 040 069 089 0201 0211 0221 0231 0341 0351 0421 0511 0711 0911 0151 0152 0157 0160 0162 0170 0171 0172 0173 0175 0176 0177 0178 0179
+020 0113 0114 0115 0116 0117 0118 0121 0131 0141 0151 0161 0191 074 075 077 078 079
+91 93 94 95 96
+""".split()
 #: Words that name a phone number, in the languages of the corpus, and words that name other numbers.
 PHONE_WORDS = "phone|tel|call|mobile|fax|cell|contact|telefon|anruf|handy|téléphone|appel|teléfono|móvil|llama"
 OTHER_WORDS = "order|invoice|isbn|version|page|no|id|nr|date|total|price|bestellung|rechnung|facture|pedido|factura"
@@ -81,11 +92,14 @@ def is_valid(kind: str, span: Column) -> Column:
 def votes(before: Column, value: Column) -> dict[str, Column]:
     """Each labeler's vote on a candidate: 1 for a phone number, 0 against, 2 for no opinion."""
     count, groups = F.length(digits(value)), F.size(F.split(value, "[ ().-]+"))
+    dialled = digits(value)
+    begins = lambda codes, at=1: reduce(or_, (F.substring(dialled, at, size).isin([c for c in codes if len(c) == size]) for size in sorted(set(map(len, codes)))))
     says = lambda yes, no=F.lit(False): F.when(yes, 1).when(no, 0).otherwise(2)
     return {
-        "form": says(value.rlike(r"^\(?[0-9]{2,5}\)?[ .-][0-9]{2,4}(?:[ .-][0-9]{2,5})+$"), groups == 1),
+        "form": says(value.rlike(r"^\(?[0-9]{2,5}\)?[ .-][0-9]{2,4}(?:[ .-][0-9]{2,5}+)++$"), groups == 1),
         "range": says(count.between(9, 12), ~count.between(8, 15)),
         "prefix": says(value.rlike(r"^\(?0[1-9]|^\([1-9]")),
+        "codes": says((dialled.startswith("00") & begins(COUNTRY_CODES, 3)) | (begins(AREA_CODES) & count.between(9, 12)), dialled.startswith("000")),
         "words": says(before.rlike(rf"(?i)\b(?:{PHONE_WORDS})\b")),
         "others": says(F.lit(False), before.rlike(rf"(?i)\b(?:{OTHER_WORDS})\b\W*$") | value.rlike(r"^[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}$|^[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}$")),
     }

@@ -19,12 +19,23 @@ QUERY_BLOCK = 2048
 SCAN_ROWS = 1024
 #: Exact vectors read at a time while a query's result is still open.
 READ_ROWS = 32
-#: Integer components are held within this, so that scores of up to 512 components fit 64 bits.
-LARGEST = float(1 << 27)
+#: Integer components are held within this, so that bounds of scores are finite numbers.
+LARGEST = 2.0 ** 400
+#: Sums of products below this are exact in 64 bits.
+FITS = 2.0 ** 62
+SCORES = np.iinfo(np.int64)
 
 
 def as_integers(vectors: list) -> np.ndarray:
-    return np.clip(np.floor(np.array(vectors, dtype=np.float64) * 1024), -LARGEST, LARGEST)
+    with np.errstate(over="ignore"):
+        return np.clip(np.floor(np.array(vectors, dtype=np.float64) * 1024), -LARGEST, LARGEST)
+
+
+def long_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of integers of any size, each held within the range of 64 bits."""
+    whole = [int(x) for x in query.tolist()]
+    sums = (sum(int(x) * y for x, y in zip(row, whole)) for row in vectors.tolist())
+    return np.array([min(max(total, SCORES.min), SCORES.max) for total in sums], np.int64)
 
 
 def usable(vector) -> bool:
@@ -58,18 +69,24 @@ def scan(best: list[Best], query_ids: np.ndarray, queries: np.ndarray, ids: np.n
     width = np.maximum(np.abs(exact).max(axis=1) / 127, 1e-9)
     cells = np.rint(exact / width[:, None]).astype(np.int8)
     centre = (queries @ cells.T.astype(np.float64)) * width
-    reach = np.abs(queries).sum(axis=1)[:, None] * (width * 0.500001)[None, :] + 1
-    upper = centre + reach
+    total = np.abs(queries).sum(axis=1)
+    reach = total[:, None] * (width * 0.500001)[None, :] + 1
+    upper = np.clip(centre + reach, SCORES.min, SCORES.max)
     count = min(best[0].k + 1, len(ids))  # one more, as the query's own row may be among them
     lower = np.partition(centre - reach, len(ids) - count, axis=1)[:, len(ids) - count] if len(ids) > best[0].k else np.full(len(best), -np.inf)
-    whole = exact.astype(np.int64)
+    lower = np.clip(lower, -np.inf, SCORES.max)
+    largest = np.abs(exact).max()
+    whole = exact.astype(np.int64) if largest < FITS else None
     for q, found in enumerate(best):
         open_rows = np.flatnonzero((upper[q] >= max(lower[q], found.kth())) & (ids != query_ids[q]))
         open_rows = open_rows[np.argsort(-upper[q, open_rows], kind="stable")]
-        at, step, query = 0, READ_ROWS, queries[q].astype(np.int64)
+        at, step, query = 0, READ_ROWS, queries[q]
+        fits = largest * max(total[q], 1) < FITS
+        if fits:
+            query = query.astype(np.int64)
         while at < len(open_rows) and upper[q, open_rows[at]] >= found.kth():
             rows = open_rows[at:at + step]
-            found.add(whole[rows] @ query, ids[rows])
+            found.add(whole[rows] @ query if fits else long_scores(exact[rows], query), ids[rows])
             at, step = at + step, step * 2
 
 
@@ -105,7 +122,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str =
     smaller id, and a query's own id is no candidate. Rows with a null id, a
     null or empty vector, or a null or non-finite component take no part;
     vectors of another length than the query's aren't compared with it. An
-    empty table gives an empty result. Other columns are ignored.
+    empty table gives an empty result. Other columns are ignored. Of several
+    rows with a query's id, the one whose vector sorts first is asked. A score
+    outside the range of 64-bit integers counts as the end of that range.
 
     Queries go out in blocks of ``QUERY_BLOCK``; each block is one scan of
     ``vectors`` that returns at most k rows a query from each partition.
@@ -113,7 +132,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str =
     spark = vectors.sparkSession
     ship_library(spark)
     side = lambda df: df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    asked = side(queries).where("id is not null and vector is not null").dropDuplicates(["id"])
+    finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN sorts above all numbers
+    asked = side(queries).where(F.col("id").isNotNull() & finite).groupBy("id").agg(F.min("vector").alias("vector"))
     rows, last, parts = side(vectors), None, []
     while True:
         block = (asked if last is None else asked.where(F.col("id") > last)).orderBy("id").limit(QUERY_BLOCK).collect()

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -233,3 +234,37 @@ def test_vector_search_is_exact(spark):
                 for rank, (s, i) in enumerate(sorted(((int(whole[q] @ whole[i]), i) for i in range(600) if i != q), key=lambda x: (-x[0], x[1]))[:10])}
     assert {tuple(r) for r in found} == expected
     assert vector_search.top_k(vectors.where("false"), vectors).count() == 0
+
+
+def test_vector_search_with_large_components_and_repeated_ids(spark):
+    """Scores near and beyond 64 bits, which end at the range's ends, where ties go by id."""
+    rng = np.random.default_rng(2)
+    rows = [(i, (rng.normal(size=4) * 10.0 ** rng.integers(-2, 9)).tolist()) for i in range(300)] + [(300, [1e300, 0.0, 0.0, 0.0]), (301, [-1e308, 1e308, 0.0, 1.0])]
+    repeated = [(0, [9.0, 9.0, 9.0, 9.0]), (0, [float("nan")] * 4), (0, None)]
+    vectors = spark.createDataFrame(rows + repeated, "vec_id long, embedding array<double>")
+    found = {tuple(r) for r in vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"), 7).collect()}
+    whole = lambda v: [math.floor(Fraction(x) * 1024) for x in v]
+    every, asked = [(i, whole(v)) for i, v in rows + repeated[:1]], {i: whole(v) for i, v in rows if i % 20 == 0}
+    asked[0] = min(whole(rows[0][1]), whole(repeated[0][1]))
+    score = lambda a, b: min(max(sum(x * y for x, y in zip(a, b)), -2 ** 63), 2 ** 63 - 1)
+    expected = set()
+    for q, vector in asked.items():
+        best = sorted((-score(vector, v), i) for i, v in every if i != q)[:7]
+        expected |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)}
+    assert found == expected
+
+
+def test_neighbouring_phone_numbers_are_two(spark):
+    # Made-up numbers.
+    rows = [(i, f"{prose(i, 5)} phone: 030 555 01{i:02d} / 030 555 02{i:02d} {prose(i, 3)}") for i in range(30)]
+    rows += [(50 + i, f"{prose(i, 5)} order {1000000 + i * 7919} {prose(i, 3)}") for i in range(30)] + [(99, "12 " * 20_000 + "x")]
+    found = {r.doc_id: [dict(rows)[r.doc_id][s.start:s.end] for s in r.more_phone] for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
+    assert all(found[i] == [f"030 555 01{i:02d}", f"030 555 02{i:02d}"] for i in range(30)) and not any(found[i] for i in range(50, 80))
+
+
+def test_dialling_codes_are_looked_up(spark):
+    # Made-up numbers.
+    numbers = ["030 5550100", "0044 20 555010", "0999 5550100", "000 123 4567", "1234567"]
+    rows = spark.createDataFrame([(n,) for n in numbers], "value string")
+    vote = personal_data.votes(F.lit(""), F.col("value"))["codes"]
+    assert [r[0] for r in rows.select(vote).collect()] == [1, 1, 2, 0, 2]
