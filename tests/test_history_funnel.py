@@ -1,6 +1,7 @@
 """Running figures cut into many id ranges, and the application funnel."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickfold.operators import history, records
 from clickfold.plans import lookups_sql, reports, reports_sql
@@ -24,3 +25,12 @@ def test_running_figures_without_clicks(spark, sf):
 def test_application_funnel(spark, data_dir, tables_dir):
     root = f"{data_dir}/{tables_dir}"
     assert_same(spark_rows(reports.application_funnel(spark, root)), sql_rows(root, reports_sql.APPLICATION_FUNNEL_SQL))
+
+
+def test_only_busy_keys_are_cut_into_ranges(spark):
+    busy = spark.range(0, 4000, 2).selectExpr("'busy' as key", "id as seq")
+    events = busy.union(spark.range(1, 4000, 2).selectExpr("cast(id % 101 as string) as key", "id as seq"))
+    ranged, total, of_busy = history.in_ranges(events, 100)
+    ranges = {row.key: row.ranges for row in ranged.groupBy("key").agg(F.countDistinct("range").alias("ranges")).collect()}
+    assert (total, of_busy) == (4000, 2000)
+    assert ranges.pop("busy") >= 15 and set(ranges.values()) == {1}
