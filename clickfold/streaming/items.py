@@ -1,30 +1,30 @@
-"""Profiles as counts per item, kept in Spark's state store over the click stream.
+"""Profiles as counts per item, kept over the click stream.
 
-The state has one row per key and item (a device, listing, job title,
-discipline or city) and one per key for its clicks. A batch's clicks are added
-up before they are shuffled, and only the rows of their items are read,
-changed and published. A key with thousands of listings costs no more than
-another one until its profile is read.
+There is one count per key and item (a device, listing, job title, discipline
+or city) and one per key for its clicks. A batch's clicks are added up and
+stored as the changes of the keys they belong to. A key with thousands of
+listings costs no more than another one until its profile is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import joins, profile, records
-from .batches import BatchTable, Source
-from .service import COUNTS
+from .batches import Source
+from .counts import COUNTS, StoredCounts
 
 
-def row_bytes(row: str, fields: dict[str, str]) -> Column:
+def row_bytes(schema: T.StructType) -> Column:
     """Size of a stored row: null bits, eight bytes a field, and texts filled up to eight bytes."""
-    size = F.lit(8 * ((len(fields) + 63) // 64 + len(fields)))
-    for name, kind in fields.items():
-        if kind == "string":
-            size = size + F.coalesce(F.ceil(F.octet_length(F.col(f"{row}.`{name}`")) / 8) * 8, F.lit(0))
+    size = F.lit(8 * ((len(schema) + 63) // 64 + len(schema)))
+    for field in schema:
+        if isinstance(field.dataType, T.StringType):
+            size = size + F.coalesce(F.ceil(F.octet_length(field.name) / 8) * 8, F.lit(0))
     return size
 
 
@@ -33,32 +33,21 @@ class ItemCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.checkpoint = spark, f"{folder}/checkpoint"
-        self.changes = BatchTable(spark, f"{folder}/changes", COUNTS)
+        self.stored = StoredCounts(spark, folder)
 
     def start(self, clicks: Source, listings: DataFrame, trigger: dict) -> StreamingQuery:
         """Count what arrives until the returned query is stopped; a later call with the same folder goes on from there."""
-        events = records.click_events(clicks.stream(self.spark, schemas.CLICK))
-        counts = profile.item_stats(joins.enrich_with_listings(events, listings)).withColumn("replaces", F.lit(True))
-        writer = counts.writeStream.outputMode("update").foreachBatch(self.changes.write)
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
-    def counts(self) -> DataFrame:
-        """The latest published counts. They only grow, so the largest are the latest."""
-        return self.changes.read().groupBy("key", "dim", "item").agg(
-            F.max("n").alias("n"), F.min("first_seq").alias("first_seq"), F.max_by("last_ms", "last_seq").alias("last_ms"))
+        events = joins.enrich_with_listings(records.click_events(clicks.stream(self.spark, schemas.CLICK)), listings)
+        writer = events.writeStream.foreachBatch(self.stored.add).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).start()
 
     def profiles(self) -> DataFrame:
         """The profile of each key, user attributes left null."""
-        return profile.profile_record(profile.assemble(self.counts(), list(profile.PART_AGGS)))
+        return profile.profile_record(profile.assemble(self.stored.totals(), list(profile.PART_AGGS)))
 
     def sizes(self) -> DataFrame:
-        """What the state store holds for each key: clicks, entries, the bytes of their texts and of all stored rows."""
-        state = self.spark.read.format("statestore").load(self.checkpoint)
-        kinds = lambda row: {field.name: field.dataType.simpleString() for field in state.schema[row].dataType.fields}
-        names = state.schema["key"].dataType.fieldNames()
-        key, item = (F.col(f"key.`{names[i]}`") for i in (0, 2))
-        clicks = F.col(f"value.`{state.schema['value'].dataType.fieldNames()[0]}`")
-        return state.groupBy(key.alias("user_id")).agg(
-            F.max(clicks).alias("actions_count"), F.count(item).alias("entries"),
-            F.coalesce(F.sum(F.octet_length(item)), F.lit(0)).cast("bigint").alias("text_bytes"),
-            F.sum(row_bytes("key", kinds("key")) + row_bytes("value", kinds("value"))).cast("bigint").alias("state_bytes"))
+        """What is stored for each key: clicks, entries, the bytes of their texts and of all its counts."""
+        return self.stored.totals().groupBy(F.col("key").alias("user_id")).agg(
+            F.max(F.when(F.col("dim") == profile.CLICK_DIM, F.col("n"))).alias("actions_count"), F.count("item").alias("entries"),
+            F.coalesce(F.sum(F.octet_length("item")), F.lit(0)).cast("bigint").alias("text_bytes"),
+            F.sum(row_bytes(COUNTS)).cast("bigint").alias("state_bytes"))

@@ -21,24 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import joins, profile, records
+from . import counts
 from .batches import BatchTable, Source
+from .counts import ADD_UP_EVERY, PUBLISHED
 from .versions import ListingVersions
 
 TABLES = {"clickstream": schemas.CLICK, "user_log": schemas.USER_LOG, "listing_log": schemas.LISTING_LOG}
-#: After this many batches the counts are added up in a folder of their own, and older ones aren't read any more.
-ADD_UP_EVERY = 50
-
-COUNTS = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("dim", T.IntegerType()),
-    T.StructField("item", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("first_seq", T.LongType()),
-    T.StructField("last_seq", T.LongType()),
-    T.StructField("last_ms", T.LongType()),
-    T.StructField("replaces", T.BooleanType()),
-])
-PUBLISHED = T.StructType([*schemas.PROFILE.fields, T.StructField("deleted", T.BooleanType())])
+COUNTS = T.StructType([*counts.COUNTS.fields, T.StructField("replaces", T.BooleanType())])
 
 
 class ProfileService:
