@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from clickfold.operators import profile
 from clickfold.plans import profiles, profiles_sql
 from helpers import assert_same, spark_rows, sql_rows
 
@@ -35,3 +36,10 @@ def test_ordered_fold_equals_the_aggregate(spark, data_dir):
     folded = spark_rows(profiles.ordered_fold(spark, root))
     agg = profiles.profile_aggregate(spark, root).select("user_id", "actions_count", "last_action", "favourite_device")
     assert_same(folded, spark_rows(agg))
+
+
+def test_only_whole_clicks_carry_the_last_click(spark):
+    """Clicks are made up. What an item doesn't need isn't shuffled with it."""
+    clicks = spark.createDataFrame([("a", 1, 10, "x"), ("a", 3, 5, "x"), ("a", 2, 20, None)], "key string, seq long, ms long, device string")
+    rows = {(r.dim, r.item): (r.n, r.first_seq, r.last_seq, r.last_ms) for r in profile.item_stats(clicks, ("device",)).collect()}
+    assert rows == {(0, None): (3, 1, 3, 5), (1, "x"): (2, 1, None, None)}
