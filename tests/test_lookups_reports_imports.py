@@ -80,3 +80,9 @@ def test_approx_listing_count_bounds(spark, data_dir):
             assert r["listings_estimate"] == r["exact"]
         else:
             assert abs(r["listings_estimate"] - r["exact"]) <= 0.05 * r["exact"]
+
+
+def test_json_log_is_compressed(spark, data_dir):
+    """Every line repeats the field names, so plain text would be many times the size of the table."""
+    out = imports.import_clickstream_json(spark, os.path.join(data_dir, "sf0.001"))
+    assert out.inputFiles() and all(name.endswith(".txt.gz") for name in out.inputFiles())
