@@ -43,3 +43,16 @@ def test_only_whole_clicks_carry_the_last_click(spark):
     clicks = spark.createDataFrame([("a", 1, 10, "x"), ("a", 3, 5, "x"), ("a", 2, 20, None)], "key string, seq long, ms long, device string")
     rows = {(r.dim, r.item): (r.n, r.first_seq, r.last_seq, r.last_ms) for r in profile.item_stats(clicks, ("device",)).collect()}
     assert rows == {(0, None): (3, 1, 3, 5), (1, "x"): (2, 1, None, None)}
+
+
+def test_whole_profiles_fold_clicks_without_a_row_per_item(spark):
+    """Keys with few clicks are folded in one task each and busy ones over tasks; both give the same profile."""
+    clicks = spark.range(60).selectExpr(
+        "if(id % 3 = 0, 'busy', concat('u', id % 7)) as key", "100 - id as seq", "id as ms", "if(id % 5 = 0, null, concat('d', id % 4)) as device",
+        "if(id % 7 = 3, null, concat('l', id % 9)) as listing_id", "if(id % 2 = 0, concat('t', id % 6), null) as listing_job_title",
+        "cast(null as string) as listing_discipline", "concat('c', id % 2) as listing_city")
+    parts = profile.profile_record(profile.fold_parts(clicks, list(profile.PART_AGGS))).orderBy("user_id").collect()
+    whole = profile.fold_profiles(clicks)
+    assert "Generate" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    assert whole.orderBy("user_id").collect() == profile.fold_profiles(clicks, task_clicks=10).orderBy("user_id").collect() == parts
+    assert whole.schema == profile.fold_profiles(clicks.limit(0)).schema and profile.fold_profiles(clicks.limit(0)).count() == 0
