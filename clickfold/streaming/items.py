@@ -8,24 +8,29 @@ listings costs no more than another one until its profile is read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import joins, profile, records
+from ..operators.columnar import COUNTS
 from .batches import Source
-from .counts import COUNTS, StoredCounts
+from .counts import StoredCounts
+
+
+def texts(items: Column, size: Callable[[Column], Column]) -> Column:
+    """The sum of ``size`` over the texts of an entry list."""
+    return F.coalesce(F.aggregate(items, F.lit(0).cast("bigint"), lambda total, entry: total + size(entry["item"])), F.lit(0).cast("bigint"))
 
 
-def row_bytes(schema: T.StructType) -> Column:
-    """Size of a stored row: null bits, eight bytes a field, and texts filled up to eight bytes."""
-    size = F.lit(8 * ((len(schema) + 63) // 64 + len(schema)))
-    for field in schema:
-        if isinstance(field.dataType, T.StringType):
-            size = size + F.coalesce(F.ceil(F.octet_length(field.name) / 8) * 8, F.lit(0))
-    return size
+def row_bytes() -> Column:
+    """Size of a stored row: null bits and eight bytes a field, and as much for each of its entries, with texts filled up to eight bytes."""
+    padded = lambda text: F.ceil(F.octet_length(text) / 8) * 8
+    entry = 8 * (2 + len(COUNTS["items"].dataType.elementType))
+    return 8 * (1 + len(COUNTS)) + padded(F.col("key")) + texts(F.col("items"), lambda text: padded(text) + entry)
 
 
 class ItemCounts:
@@ -43,11 +48,10 @@ class ItemCounts:
 
     def profiles(self) -> DataFrame:
         """The profile of each key, user attributes left null."""
-        return profile.profile_record(profile.assemble(self.stored.totals(), list(profile.PART_AGGS)))
+        return profile.profile_record(self.stored.profiles())
 
     def sizes(self) -> DataFrame:
         """What is stored for each key: clicks, entries, the bytes of their texts and of all its counts."""
         return self.stored.totals().groupBy(F.col("key").alias("user_id")).agg(
-            F.max(F.when(F.col("dim") == profile.CLICK_DIM, F.col("n"))).alias("actions_count"), F.count("item").alias("entries"),
-            F.coalesce(F.sum(F.octet_length("item")), F.lit(0)).cast("bigint").alias("text_bytes"),
-            F.sum(row_bytes(COUNTS)).cast("bigint").alias("state_bytes"))
+            F.max("n").alias("actions_count"), F.sum(F.coalesce(F.size("items"), F.lit(0))).alias("entries"),
+            F.sum(texts(F.col("items"), F.octet_length)).alias("text_bytes"), F.sum(row_bytes()).alias("state_bytes"))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clickfold.operators import profile
+from clickfold.operators import columnar, profile
 from clickfold.plans import profiles, profiles_sql
 from helpers import assert_same, spark_rows, sql_rows
 
@@ -56,3 +56,23 @@ def test_whole_profiles_fold_clicks_without_a_row_per_item(spark):
     assert "Generate" not in whole._jdf.queryExecution().optimizedPlan().toString()
     assert whole.orderBy("user_id").collect() == profile.fold_profiles(clicks, task_clicks=10).orderBy("user_id").collect() == parts
     assert whole.schema == profile.fold_profiles(clicks.limit(0)).schema and profile.fold_profiles(clicks.limit(0)).count() == 0
+
+
+def test_stored_counts_add_up_to_whole_profiles(spark):
+    """Clicks are made up. They are counted few at a time, so keys have several rows, and added up a few keys at a time."""
+    clicks = spark.range(90).selectExpr(
+        "if(id % 3 = 0, 'busy', concat('u', id % 7)) as key", "100 - id as seq", "id as ms", "if(id % 5 = 0, null, concat('d', id % 4)) as device",
+        "if(id % 7 = 3, null, concat('l', id % 9)) as listing_id", "if(id % 2 = 0, concat('t', id % 6), null) as listing_job_title",
+        "cast(null as string) as listing_discipline", "concat('c', id % 2) as listing_city").repartition(3)
+    parts = profile.fold_parts(clicks, list(profile.PART_AGGS)).orderBy("user_id").collect()
+    counts = columnar.count_items(clicks, profile.DIMENSIONS, held=10)
+    assert "Generate" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    again = columnar.map_counts(counts, profile.DIMENSIONS, columnar.item_counts(profile.DIMENSIONS), columnar.COUNTS)
+    assert again.where("key = 'busy'").count() == 5  # nothing for the disciplines
+    make = columnar.whole_profiles(profile.DIMENSIONS, profile.SCORE_DIMENSIONS)
+    for stored in (counts, again):
+        for held in (1, 1 << 20):
+            assert columnar.map_counts(stored, profile.DIMENSIONS, make, profile.PARTS, held).orderBy("user_id").collect() == parts
+    batches = counts.coalesce(1).sortWithinPartitions("key").toArrow().to_batches(max_chunksize=3)
+    held = [set(part.keys.to_pylist()) for part in columnar.whole_keys(1, {column: number for number, column in profile.DIMENSIONS.values()})(iter(batches))]
+    assert len(held) > 2 and sum(map(len, held)) == len(set().union(*held)) == len(parts)
