@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clickfold.operators import columnar, profile
+from clickfold.operators import columnar, fold, profile
 from clickfold.plans import profiles, profiles_sql
 from helpers import assert_same, spark_rows, sql_rows
 
@@ -76,3 +76,10 @@ def test_stored_counts_add_up_to_whole_profiles(spark):
     batches = counts.coalesce(1).sortWithinPartitions("key").toArrow().to_batches(max_chunksize=3)
     held = [set(part.keys.to_pylist()) for part in columnar.whole_keys(1, {column: number for number, column in profile.DIMENSIONS.values()})(iter(batches))]
     assert len(held) > 2 and sum(map(len, held)) == len(set().union(*held)) == len(parts)
+
+
+def test_more_events_make_more_tasks_of_an_ordered_fold(spark):
+    """Events are made up. A task's share must not grow with the input."""
+    events = spark.range(400).selectExpr("concat('u', id % 100) as key", "id as seq", "id as ms", "'d' as device")
+    folded = fold.ordered_fold(events, "key", "seq", fold.scalar_profile_initial, fold.scalar_profile_step, fold.scalar_profile_finish, fold.SCALAR_PROFILE, task_events=40)
+    assert folded.rdd.getNumPartitions() == 10 and {r.actions_count for r in folded.collect()} == {4} and folded.count() == 100
