@@ -4,8 +4,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickfold.plans import exports, exports_sql
+from clickfold.session import run_folder
+from clickfold.sinks.index import KeyedIndex
 from helpers import assert_same, spark_rows, sql_rows
 
 CASES = [
@@ -170,3 +173,19 @@ def test_profile_documents_match_plain_reading(spark, data_dir, scale):
                 for e in p["device_usage"]],
             "listings": p["listings"]})
     assert_same(spark_rows(exports.export_profile_documents(spark, root)), expected)
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    """Documents are made up. There are few buckets, so one task for each would grow with the index."""
+    size, least = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = {name: spark.conf.get(name) for name in (size, least)}
+    try:
+        spark.conf.set(size, "20000")
+        spark.conf.set(least, "10000")
+        index = KeyedIndex(spark, f"{run_folder(spark, 'test-large-bucket')}/index", buckets=1)
+        docs = spark.range(0, 4000, 1, 8).selectExpr("cast(id as string) as doc_id", "id as log_offset", "false as deleted", "sha2(cast(id as string), 512) as payload")
+        index.replace(docs.drop("deleted"))
+        assert index.read().select(F.input_file_name()).distinct().count() > 1 and index.read().count() == 4000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
